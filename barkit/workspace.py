@@ -9,7 +9,6 @@ error, since a machine-local folder is not visible to the executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,9 +42,28 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder path for one job's outputs, below the shared folder."""
+    """A new, unused folder path for one job's outputs, below the shared folder.
+
+    The folder itself is not created, so writers can use the default
+    error-if-exists mode and never replace anything.
+    """
     base = shared_dir(spark)
-    path = f"{base}/barkit/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{base}/barkit/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this process created earlier in the same run."""
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
