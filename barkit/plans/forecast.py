@@ -76,6 +76,11 @@ JOIN (SELECT 1 AS p, avg(open) AS mean, stddev_pop(open) AS std FROM supervised
       UNION ALL SELECT 6, avg(sma), stddev_pop(sma) FROM supervised
       UNION ALL SELECT 7, avg(rsi), stddev_pop(rsi) FROM supervised) AS s ON s.p = f.position"""
 
+SCALED_FEATURES_SQL = "WITH " + bar_plans.SUPERVISED_CTE + """,
+fitted AS (SELECT avg(CAST(open AS DOUBLE)) AS m1, stddev_pop(CAST(open AS DOUBLE)) AS s1, avg(CAST(high AS DOUBLE)) AS m2, stddev_pop(CAST(high AS DOUBLE)) AS s2, avg(CAST(low AS DOUBLE)) AS m3, stddev_pop(CAST(low AS DOUBLE)) AS s3, avg(CAST(close AS DOUBLE)) AS m4, stddev_pop(CAST(close AS DOUBLE)) AS s4, avg(CAST(volume AS DOUBLE)) AS m5, stddev_pop(CAST(volume AS DOUBLE)) AS s5, avg(CAST(sma AS DOUBLE)) AS m6, stddev_pop(CAST(sma AS DOUBLE)) AS s6, avg(CAST(rsi AS DOUBLE)) AS m7, stddev_pop(CAST(rsi AS DOUBLE)) AS s7 FROM supervised)
+SELECT name, date, [CASE WHEN s1 > 0 THEN (CAST(open AS DOUBLE) - m1) / s1 ELSE CAST(open AS DOUBLE) - m1 END, CASE WHEN s2 > 0 THEN (CAST(high AS DOUBLE) - m2) / s2 ELSE CAST(high AS DOUBLE) - m2 END, CASE WHEN s3 > 0 THEN (CAST(low AS DOUBLE) - m3) / s3 ELSE CAST(low AS DOUBLE) - m3 END, CASE WHEN s4 > 0 THEN (CAST(close AS DOUBLE) - m4) / s4 ELSE CAST(close AS DOUBLE) - m4 END, CASE WHEN s5 > 0 THEN (CAST(volume AS DOUBLE) - m5) / s5 ELSE CAST(volume AS DOUBLE) - m5 END, CASE WHEN s6 > 0 THEN (CAST(sma AS DOUBLE) - m6) / s6 ELSE CAST(sma AS DOUBLE) - m6 END, CASE WHEN s7 > 0 THEN (CAST(rsi AS DOUBLE) - m7) / s7 ELSE CAST(rsi AS DOUBLE) - m7 END] AS scaled
+FROM supervised, fitted"""
+
 LINEAR_PREDICTIONS_SQL = "WITH " + LINEAR_CTE + "\nSELECT name, date, target, prediction, is_test FROM linear"
 
 REGRESSION_METRICS_SQL = "WITH " + LINEAR_CTE + """,
