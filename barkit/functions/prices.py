@@ -26,8 +26,8 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def price_units(c: str | Column, price_scale: int = PRICE_SCALE) -> Column:
-    """The price as a whole number of 1/price_scale steps (BIGINT), null kept."""
-    return F.floor(as_column(c) * F.lit(float(price_scale)) + F.lit(0.5)).cast("long")
+    """The price as a whole number of 1/price_scale steps (BIGINT); null and NaN give null."""
+    return F.floor(nan_to_null(c) * F.lit(float(price_scale)) + F.lit(0.5)).cast("long")
 
 
 def units_mean(unit_sum: Column, n: Column, price_scale: int = PRICE_SCALE) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barkit.functions.indicators import rsi_from_means, rsi_zone
-from barkit.functions.prices import PRICE_SCALE, price_units, units_mean
+from barkit.functions.prices import PRICE_SCALE, nan_to_null, price_units, units_mean
 from barkit.schemas import ENRICHED_COLUMNS, FEATURE_COLUMNS
 
 SMA_PERIOD = 20
@@ -40,9 +40,9 @@ def sma_column(
     """Mean of the non-null prices among the row and its period - 1 predecessors."""
     frame = _trailing(period, key, order)
     if price_scale is None:
-        return F.avg(price).over(frame)
+        return F.avg(nan_to_null(price)).over(frame)
     return units_mean(
-        F.sum(price_units(price, price_scale)).over(frame), F.count(price).over(frame), price_scale
+        F.sum(price_units(price, price_scale)).over(frame), F.count(nan_to_null(price)).over(frame), price_scale
     )
 
 
@@ -68,7 +68,8 @@ def price_change(
     df: DataFrame, price: str = "close", key: str = "name", order: str = "date", out: str = "change"
 ) -> DataFrame:
     """Add ``price`` minus the previous row's price; null on a first row or next to a null."""
-    return df.withColumn(out, F.col(price) - F.lag(price).over(series_window(key, order)))
+    value = nan_to_null(price)
+    return df.withColumn(out, value - F.lag(value).over(series_window(key, order)))
 
 
 def gain_loss(
@@ -103,7 +104,7 @@ def rsi(
     w = series_window(key, order)
     frame = _trailing(period, key, order)
     if price_scale is None:
-        step = F.col(price) - F.lag(price).over(w)
+        step = nan_to_null(price) - F.lag(nan_to_null(price)).over(w)
     else:
         units = price_units(price, price_scale)
         step = units - F.lag(units).over(w)
