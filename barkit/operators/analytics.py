@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barkit.functions.prices import PRICE_SCALE, price_units, units_mean
 from barkit.functions.text import date_range_label
 from barkit.schemas import BAR_COLUMNS
+from barkit.workspace import shared_dir
 
 
 def ticker_summary(bars: DataFrame, price_scale: int = PRICE_SCALE) -> DataFrame:
@@ -106,6 +107,10 @@ def dense_positions(names: DataFrame, col: str = "name") -> DataFrame:
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(col))
     )
+    # The numbered values feed both the offsets and the result; a reliable
+    # checkpoint stores them once instead of computing the input twice.
+    shared_dir(names.sparkSession)
+    local = local.checkpoint()
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a bounded table, so a global window and a broadcast are safe.
     offsets = sizes.select(

@@ -47,13 +47,13 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per message: exact re-deliveries (same feed_id, all columns equal) count once.
+    """One row per message: rows equal in all columns count once (NaN equals NaN, null equals null).
 
-    Copies share their feed_id, so deduplicating on feed_id alone is exact and
-    hashes one column instead of ten; partial aggregation collapses copies
-    before the shuffle.
+    A distinct over all columns plans as a hash aggregation with every column
+    as key and no buffer, so each task drops its own copies before the
+    shuffle and a large group of copies never reaches one task whole.
     """
-    return feed.dropDuplicates(["feed_id"]).select(*_FEED_COLUMNS)
+    return feed.select(*_FEED_COLUMNS).distinct()
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
@@ -62,6 +62,11 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     Works on raw feed rows and on a union of stored current bars with new
     messages alike, which makes it the upsert step as well: a stored row is
     replaced only by a message with a later (received_at, feed_id).
+
+    ``max_by`` over string-bearing structs plans as a sort aggregation: each
+    task sorts its split and keeps one message per key before the shuffle.
+    That map-side combine is what keeps a key with very many copies or
+    corrections from landing in one task.
     """
     payload = [c for c in CURRENT_BAR_COLUMNS if c not in ("name", "date")]
     winner = (

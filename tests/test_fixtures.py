@@ -194,7 +194,7 @@ def _runs(spark, rows):
     )
 
 
-# The storage profile recorded by the benchmark run the library was modelled on.
+# A recorded storage profile: one benchmark run's twelve measurements.
 PROFILE = [
     ("1x", "csv", "none", 28.21, 1.361, 0.332), ("1x", "parquet", "snappy", 10.15, 0.194, 0.831),
     ("1x", "parquet", "gzip", 8.06, 0.636, 0.028), ("1x", "parquet", "zstd", 8.09, 0.097, 0.02),
