@@ -21,9 +21,16 @@ from barkit.schemas import CURRENT_BAR_COLUMNS, FEED, PRICE_COLUMNS
 _FEED_COLUMNS = [f.name for f in FEED.fields]
 
 
+_UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Etc/UCT", "UCT", "Zulu"}
+
+
 def _received_at(df: DataFrame) -> F.Column:
     kind = df.schema["received_at"].dataType.typeName()
     if kind == "timestamp_ntz":
+        zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+        if zone in _UTC_ZONES:
+            # Reading the wall clock in a UTC session already gives the UTC instant.
+            return F.col("received_at").cast("timestamp")
         return F.expr(
             "make_timestamp(year(received_at), month(received_at), day(received_at), "
             "hour(received_at), minute(received_at), extract(SECOND FROM received_at), 'UTC')"
