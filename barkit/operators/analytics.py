@@ -153,3 +153,41 @@ def table_summary(df: DataFrame) -> DataFrame:
     return counts.select(F.col("_rows"), stacked).select(
         "c.position", "c.column_name", "c.data_type", F.col("_rows").alias("rows"), "c.nulls"
     )
+
+
+def utc_day(ts: F.Column) -> F.Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_add(
+        F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    )
+
+
+def feed_quality(feed: DataFrame) -> DataFrame:
+    """Per venue and trading day: messages, exact copies, bars, corrections, late and unnamed messages.
+
+    A message is late when it arrives on a later UTC day than its bar's
+    date.  Three aggregations, each combined map-side before its shuffle:
+    messages with their delivery counts, then versions per bar, then the
+    venue-day totals.
+    """
+    cols = feed.columns
+    deliveries = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_deliveries"))
+    per_bar = deliveries.groupBy("exchange", "date", "name").agg(
+        F.sum("_deliveries").alias("_messages"),
+        F.count(F.lit(1)).alias("_versions"),
+        F.count_if(utc_day(F.col("received_at")) > F.col("date")).alias("_late"),
+    )
+    named = F.col("name").isNotNull()
+    totals = per_bar.groupBy("exchange", "date").agg(
+        F.sum("_messages").cast("long").alias("n_messages"),
+        F.sum("_versions").cast("long").alias("n_distinct"),
+        F.count_if(named).cast("long").alias("n_bars"),
+        F.sum(F.when(named, F.col("_versions") - 1).otherwise(F.lit(0))).cast("long").alias("n_corrections"),
+        F.sum("_late").cast("long").alias("n_late"),
+        F.sum(F.when(~named, F.col("_versions")).otherwise(F.lit(0))).cast("long").alias("n_unnamed"),
+    )
+    return totals.select(
+        "exchange", "date", "n_messages", "n_distinct",
+        (F.col("n_messages") - F.col("n_distinct")).alias("n_copies"),
+        "n_bars", "n_corrections", "n_late", "n_unnamed",
+    )

@@ -164,6 +164,22 @@ JOIN (SELECT count(*) AS rows,
              count(*) FILTER (WHERE feed_id IS NULL) AS n9,
              count(*) FILTER (WHERE received_at IS NULL) AS n10 FROM current_bars) AS s ON TRUE"""
 
+FEED_QUALITY_SQL = """
+WITH deliveries AS (
+  SELECT feed_id, date, open, high, low, close, volume, name, exchange, received_at, count(*) AS n
+  FROM bar_feed GROUP BY ALL),
+per_bar AS (
+  SELECT exchange, date, name, sum(n) AS messages, count(*) AS versions,
+         count(*) FILTER (WHERE CAST(received_at AS DATE) > date) AS late
+  FROM deliveries GROUP BY exchange, date, name)
+SELECT exchange, date, CAST(sum(messages) AS BIGINT) AS n_messages, CAST(sum(versions) AS BIGINT) AS n_distinct,
+       CAST(sum(messages) - sum(versions) AS BIGINT) AS n_copies,
+       count(*) FILTER (WHERE name IS NOT NULL) AS n_bars,
+       CAST(coalesce(sum(versions - 1) FILTER (WHERE name IS NOT NULL), 0) AS BIGINT) AS n_corrections,
+       CAST(sum(late) AS BIGINT) AS n_late,
+       CAST(coalesce(sum(versions) FILTER (WHERE name IS NULL), 0) AS BIGINT) AS n_unnamed
+FROM per_bar GROUP BY exchange, date"""
+
 # ---------------------------------------------------------------- queries
 
 
@@ -291,3 +307,8 @@ def default_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.table_summary(current_bars(spark, data_dir).select(*CURRENT_BAR_COLUMNS))
+
+
+def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue and trading day: how much of the feed was copies, corrections, late or unnamed."""
+    return analytics.feed_quality(feed(spark, data_dir))

@@ -31,6 +31,7 @@ CASES = [
     ("distinct_tickers", q.distinct_tickers, q.DISTINCT_TICKERS_SQL, ["name"]),
     ("default_ticker", q.default_ticker, q.DEFAULT_TICKER_SQL, ["name"]),
     ("table_summary", q.table_summary, q.TABLE_SUMMARY_SQL, ["column_name"]),
+    ("feed_quality", q.feed_quality, q.FEED_QUALITY_SQL, ["exchange", "date"]),
 ]
 
 
