@@ -36,7 +36,9 @@ MAX_LABELLED = 200_000
 #: Label groups (quality, toxic); the first is the target.
 GROUPS = ((1, 0), (0, 0), (1, 1), (0, 1))
 #: Standard deviations above expectation in another group, below it in the target, and the least ratio there.
-PREFERRED, AVOIDED, RATIO = 4.0, 3.0, 8.0
+PREFERRED, AVOIDED, RATIO = 4.0, 2.0, 8.0
+#: Share of the labelled documents that an n-gram must stand in; rarer ones follow topics and copied passages.
+LEAST_SHARE = 0.003
 
 _SHAPES = bytes(
     ord("A") if chr(i) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else ord("a") if i > 127 or chr(i).islower()
@@ -95,6 +97,7 @@ def fit_models(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[n
     above = [(F.col(n) - e) / F.sqrt(e + 1) for n, e in zip(names, expected, strict=True)]
     telling = counts.where(
         (F.greatest(*above[1:]) > PREFERRED) & (above[0] < -AVOIDED) & (F.col(names[0]) * RATIO <= expected[0])
+        & (total >= float(LEAST_SHARE * documents.sum()))
     )
     ratios = telling.select("feature", *[F.log((F.col(n) + 1) / (e + 1)).alias(n) for n, e in zip(names, expected, strict=True)])
     found = ratios.orderBy("feature").toPandas()  # at most FEATURES rows, as a rule some thousand
