@@ -62,16 +62,21 @@ def features(text: str | None) -> np.ndarray:
     return np.unique(np.concatenate([hashes % half, half + (pairs >> np.uint64(20)) % half])).astype(np.int64)
 
 
-def fit_models(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def fit_models(
+    texts: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log shares of the groups, the n-grams that count, and their log ratio to pooled text in each group.
 
-    ``labelled`` has columns _id, _text, quality and toxic; rows with a null label are left out.
+    ``texts`` has columns _id and _text, ``labels`` has _id, quality and toxic; rows
+    with a null label are left out.  At most ``max_labelled`` labels are used, so they
+    can be sent to the texts.
     """
     number = F.lit(None).cast("int")
     for i, (quality, toxic) in enumerate(GROUPS):
         number = F.when((F.col("quality") == quality) & (F.col("toxic") == toxic), i).otherwise(number)
-    rows = labelled.select("_id", "_text", number.alias("group")).where("group is not null")
-    rows = rows.join(rows.select("_id").distinct().orderBy(F.xxhash64("_id"), "_id").limit(max_labelled), "_id")
+    used = labels.select("_id", number.alias("group")).where("group is not null")
+    used = used.orderBy(F.xxhash64("_id"), "_id", "group").limit(max_labelled)
+    rows = texts.join(F.broadcast(used), "_id")
     names = [f"n{i}" for i in range(len(GROUPS))]
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,10 +120,8 @@ def log_weight(text: str | None, shares: np.ndarray, telling: np.ndarray, ratios
 
 def weighed(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labelled: int) -> DataFrame:
     """``docs`` with ``_weight``, the logarithm of the importance weight."""
-    labelled = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
-        labels.select(F.col(id_col).alias("_id"), "quality", "toxic"), "_id"
-    )
-    fitted = fit_models(labelled, max_labelled)
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    fitted = fit_models(texts, labels.select(F.col(id_col).alias("_id"), "quality", "toxic"), max_labelled)
     models = docs.sparkSession.sparkContext.broadcast(fitted)
 
     @F.pandas_udf("double")
