@@ -25,7 +25,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder with a header, finding each column by its header name.
 
     Fields are read as text and cast to the declared type, so the columns of
-    the files may come in any order; a value that does not parse is an error.
+    the files may come in any order; a value that does not parse is an error,
+    and so is a declared column that the files lack.
     """
     raw = (
         spark.read.option("header", True)
@@ -34,13 +35,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    present = set(raw.columns)
-    return raw.select(
-        *[
-            (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    if not raw.columns:  # a table without rows may have been written without a header
+        return spark.createDataFrame([], schema)
+    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> str:
