@@ -12,11 +12,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barkit.operators import analytics, features, indicators
 from barkit.plans.tables import feed
-from barkit.schemas import BAR_COLUMNS, CURRENT_BAR_COLUMNS, ENRICHED_COLUMNS
+from barkit.schemas import BAR_COLUMNS, BARS, CURRENT_BAR_COLUMNS, ENRICHED_COLUMNS
 from barkit.sources import feed as feed_source
+from barkit.sources import tables
+from barkit.workspace import fresh_dir
 
 # ---------------------------------------------------------------- reference SQL
 
@@ -183,9 +186,9 @@ FROM per_bar GROUP BY exchange, date"""
 # ---------------------------------------------------------------- queries
 
 
-def current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_bars(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Current bars of the stored feed (in memory; see ``ingest.feed_merge`` for the stored table)."""
-    return feed_source.current_bars(feed(spark, data_dir))
+    return feed_source.current_bars(feed(spark, data_dir), columns)
 
 
 def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +197,18 @@ def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bars with the seven bar columns."""
-    return current_bars(spark, data_dir).select(*BAR_COLUMNS)
+    return current_bars(spark, data_dir, BAR_COLUMNS)
+
+
+def stored_bars(spark: SparkSession, data_dir: str, schema: T.StructType = BARS) -> DataFrame:
+    """Current bars, merged and written once, for jobs that scan them several times."""
+    merged = current_bars(spark, data_dir, schema.fieldNames())
+    return tables.read_parquet(spark, tables.write_parquet(merged, fresh_dir(spark, "bars")), schema)
+
+
+def closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars with their close alone."""
+    return current_bars(spark, data_dir, ["name", "date", "close"])
 
 
 def with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,28 +216,33 @@ def with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sma(spark: SparkSession, data_dir: str, period: int = indicators.SMA_PERIOD) -> DataFrame:
-    return indicators.sma(bars(spark, data_dir), period).select("name", "date", "close", "sma")
+    return indicators.sma(closes(spark, data_dir), period).select("name", "date", "close", "sma")
 
 
 def price_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.price_change(bars(spark, data_dir)).select("name", "date", "close", "change")
+    return indicators.price_change(closes(spark, data_dir)).select("name", "date", "close", "change")
 
 
 def gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.gain_loss(bars(spark, data_dir)).select("name", "date", "change", "gain", "loss")
+    return indicators.gain_loss(closes(spark, data_dir)).select("name", "date", "change", "gain", "loss")
 
 
 def rsi(spark: SparkSession, data_dir: str, period: int = indicators.RSI_PERIOD) -> DataFrame:
-    return indicators.rsi(bars(spark, data_dir), period).select("name", "date", "close", "rsi")
+    return indicators.rsi(closes(spark, data_dir), period).select("name", "date", "close", "rsi")
 
 
 def above_sma(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.above_sma(with_indicators(spark, data_dir))
 
 
+def close_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """name, date, close, sma and rsi of every current bar."""
+    return indicators.with_indicators(closes(spark, data_dir))
+
+
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indicator rows with their RSI zone (all indicator columns kept)."""
-    return indicators.with_rsi_zone(with_indicators(spark, data_dir))
+    """``close_indicators`` with the RSI zone."""
+    return indicators.with_rsi_zone(close_indicators(spark, data_dir))
 
 
 def rsi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +269,7 @@ def supervised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def above_sma_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.above_sma_summary(with_indicators(spark, data_dir))
+    return analytics.above_sma_summary(close_indicators(spark, data_dir))
 
 
 def rsi_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,15 +291,15 @@ def above_sma_rsi_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.ticker_coverage(bars(spark, data_dir))
+    return analytics.ticker_coverage(closes(spark, data_dir))
 
 
 def date_range_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.date_ranges(bars(spark, data_dir))
+    return analytics.date_ranges(current_bars(spark, data_dir, ["name", "date"]))
 
 
 def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.ticker_summary(bars(spark, data_dir))
+    return analytics.ticker_summary(current_bars(spark, data_dir, ["name", "date", "close", "volume"]))
 
 
 def sorted_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ delivered twice as an exact copy, and a (name, date) can receive later
 corrections.  The current bars table keeps, for each (name, date), the
 message with the latest ``received_at`` (ties: the larger ``feed_id``).
 
-The merge is one hash aggregation on (name, date) with ``max_by``: Spark
+The merge is one sort aggregation on (name, date) with ``max_by``: Spark
 combines messages map-side before the shuffle, so many copies or corrections
 of one bar collapse before they travel, and no key can pile up in one task.
 """
@@ -63,9 +63,12 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     return feed.select(*_FEED_COLUMNS).distinct()
 
 
-def latest_messages(messages: DataFrame) -> DataFrame:
+def latest_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (name, date) with the winning message; NaN prices become null.
 
+    ``columns`` names the columns to return; the scan reads no others but the
+    four that decide the winner.
+
     Works on raw feed rows and on a union of stored current bars with new
     messages alike, which makes it the upsert step as well: a stored row is
     replaced only by a message with a later (received_at, feed_id).
@@ -75,28 +78,18 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     That map-side combine is what keeps a key with very many copies or
     corrections from landing in one task.
     """
-    payload = [c for c in CURRENT_BAR_COLUMNS if c not in ("name", "date")]
-    winner = (
-        messages.where(F.col("name").isNotNull())
-        .groupBy("name", "date")
-        .agg(
-            F.max_by(
-                F.struct(*[F.col(c) for c in payload]),
-                F.struct(F.col("received_at"), F.col("feed_id")),
-            ).alias("m")
-        )
-    )
-    return winner.select(
-        "date",
-        *[nan_to_null(F.col(f"m.{c}")).alias(c) for c in PRICE_COLUMNS],
-        F.col("m.volume").alias("volume"),
-        "name",
-        F.col("m.exchange").alias("exchange"),
-        F.col("m.feed_id").alias("feed_id"),
-        F.col("m.received_at").alias("received_at"),
+    columns = columns or CURRENT_BAR_COLUMNS
+    payload = [c for c in columns if c not in ("name", "date")]
+    bars = messages.where(F.col("name").isNotNull()).groupBy("name", "date")
+    if not payload:
+        return messages.where(F.col("name").isNotNull()).select(*columns).distinct()
+    winner = bars.agg(
+        F.max_by(F.struct(*payload), F.struct(F.col("received_at"), F.col("feed_id"))).alias("m")
     )
+    values = {c: F.col(c) if c not in payload else F.col(f"m.{c}") for c in columns}
+    return winner.select(*[(nan_to_null(v) if c in PRICE_COLUMNS else v).alias(c) for c, v in values.items()])
 
 
-def current_bars(feed: DataFrame) -> DataFrame:
+def current_bars(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The current bars of a feed: one row per (name, date) of a non-null name."""
-    return latest_messages(feed)
+    return latest_messages(feed, columns)

@@ -25,8 +25,11 @@ STORED_FEED = T.StructType(
     [f if f.name != "received_at" else T.StructField("received_at", T.TimestampNTZType()) for f in FEED.fields]
 )
 
+#: Landing files that one micro-batch takes at most; the rest waits for the next one.
+FILES_PER_BATCH = 1000
 
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1, schema=STORED_FEED) -> DataFrame:
+
+def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH, schema=STORED_FEED) -> DataFrame:
     """The landing folder as a stream of feed messages, oldest files first."""
     raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     return typed_feed(raw)
@@ -43,7 +46,7 @@ def merge_feed_stream(
     landing_dir: str,
     table_path: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the current bars table at ``table_path`` up to date with arriving feed files."""
@@ -60,7 +63,7 @@ def indicator_stream(
     bars_path: str,
     indicators_path: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep current bars and their indicator table up to date with arriving feed files.

@@ -62,6 +62,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below ``path``; none when it doesn't exist."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that appears at ``path`` whole or not at all."""
+    fs, target = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{path}.{uuid.uuid4().hex[:12]}.draft")
+    out = fs.create(draft)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"{path} was published by another writer")
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created earlier in the same run."""
     fs, hpath = _fs_path(spark, path)
