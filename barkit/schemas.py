@@ -24,8 +24,6 @@ ENRICHED = T.StructType(
     BARS.fields + [T.StructField("sma", T.DoubleType()), T.StructField("rsi", T.DoubleType())]
 )
 
-SUPERVISED = T.StructType(ENRICHED.fields + [T.StructField("target", T.DoubleType())])
-
 FEED = T.StructType(
     [
         T.StructField("feed_id", T.LongType()),
