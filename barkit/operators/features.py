@@ -27,6 +27,13 @@ def supervised(indicators: DataFrame) -> DataFrame:
     return with_next_close(complete).where(F.col("target").isNotNull())
 
 
+def with_target_year(indicators: DataFrame) -> DataFrame:
+    """The supervised rows with ``year``, that of the row, and ``known_in``, that of the bar its target comes from."""
+    complete = drop_incomplete(indicators.select(*ENRICHED_COLUMNS))
+    dated = with_next_close(with_next_close(complete), "date", "_next_date").where(F.col("target").isNotNull())
+    return dated.withColumns({"year": F.year("date"), "known_in": F.year("_next_date")}).drop("_next_date")
+
+
 def feature_array(columns: list[str] | None = None) -> F.Column:
     """The feature list in model order, all as doubles."""
     return F.array(*[F.col(c).cast("double") for c in (columns or FEATURE_COLUMNS)])

@@ -6,9 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkit.operators import features, models
+from barkit.operators import analytics, features, models
 from barkit.plans import bars as bar_plans
-from barkit.schemas import FEATURE_COLUMNS
+from barkit.schemas import ENRICHED_COLUMNS, FEATURE_COLUMNS
 from barkit.sources import tables
 from barkit.workspace import fresh_dir
 
@@ -101,6 +101,16 @@ def split_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_split(bar_plans.supervised(spark, data_dir))
 
 
+def for_fitting(rows: DataFrame) -> DataFrame:
+    """``rows`` spread over the session's shuffle partitions, in a fixed order, and kept for the iterative fits.
+
+    The forest draws its samples per partition, so the same rows must always lie in the same places.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.repartition(partitions, "name", "date").sortWithinPartitions("name", "date")
+    return spread.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def stored_supervised(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the split supervised rows once and read them back for the iterative fits.
 
@@ -108,12 +118,7 @@ def stored_supervised(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     lost executor recomputes from it, not from the feed.
     """
     path = tables.write_parquet(split_supervised(spark, data_dir), f"{out_dir}/supervised")
-    stored = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() < cores:
-        # A small table is one file and would train in one task; spread it over the cores.
-        stored = stored.repartition(cores)
-    return stored.persist(StorageLevel.MEMORY_AND_DISK)
+    return for_fitting(spark.read.parquet(path))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,21 +138,26 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.scaled_features(rows, features.scaler_stats(rows))
 
 
-def _predictions(fitted: models.FittedModels, rows: DataFrame, model: str) -> DataFrame:
-    return fitted.score(rows).select(
-        "name", "date", "target", F.col(models.prediction_column(model)).alias("prediction"), "is_test"
-    )
+def _single_model(spark: SparkSession, data_dir: str, model: str, trees: int = models.FOREST_TREES) -> DataFrame:
+    out = fresh_dir(spark, model.replace("_", "-"))
+    rows = stored_supervised(spark, data_dir, out)
+    try:
+        fitted = models.fit_models(rows, (model,), forest_trees=trees)
+        scored = fitted.score(rows).select(
+            "name", "date", "target", F.col(models.prediction_column(model)).alias("prediction"), "is_test"
+        )
+        path = tables.write_parquet(scored, f"{out}/predictions")
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(path)
 
 
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = stored_supervised(spark, data_dir, fresh_dir(spark, "linear"))
-    return _predictions(models.fit_models(rows, (models.LINEAR,)), rows, models.LINEAR)
+    return _single_model(spark, data_dir, models.LINEAR)
 
 
 def forest_predictions(spark: SparkSession, data_dir: str, trees: int = models.FOREST_TREES) -> DataFrame:
-    rows = stored_supervised(spark, data_dir, fresh_dir(spark, "forest"))
-    fitted = models.fit_models(rows, (models.FOREST,), forest_trees=trees)
-    return _predictions(fitted, rows, models.FOREST)
+    return _single_model(spark, data_dir, models.FOREST, trees)
 
 
 def comparison_table(spark: SparkSession, fitted: models.FittedModels, scored: DataFrame) -> DataFrame:
@@ -171,9 +181,7 @@ def comparison_table(spark: SparkSession, fitted: models.FittedModels, scored: D
 
 
 def model_comparison(spark: SparkSession, data_dir: str, trees: int = models.FOREST_TREES) -> DataFrame:
-    rows = stored_supervised(spark, data_dir, fresh_dir(spark, "comparison"))
-    fitted = models.fit_models(rows, forest_trees=trees)
-    return comparison_table(spark, fitted, fitted.score(rows))
+    return spark.read.parquet(forecast(spark, data_dir, fresh_dir(spark, "comparison"), trees)["metrics"])
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,3 +243,50 @@ def model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.score(rows).select(
         "name", "date", models.prediction_column(models.LINEAR), models.prediction_column(models.FOREST)
     )
+
+
+def next_day_forecast(spark: SparkSession, data_dir: str, trees: int = models.FOREST_TREES) -> DataFrame:
+    """Each ticker's next close, predicted by the saved models from its latest complete bar."""
+    out = fresh_dir(spark, "next-day")
+    paths = forecast(spark, data_dir, out, trees)
+    latest = analytics.latest_rows(spark.read.parquet(paths["enriched"]), ENRICHED_COLUMNS)
+    predicted = models.load_models(paths["models"]).score(latest).select(
+        "name", "date", "close", models.prediction_column(models.LINEAR), models.prediction_column(models.FOREST)
+    )
+    return spark.read.parquet(tables.write_parquet(predicted, f"{out}/next_day"))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, trees: int = models.FOREST_TREES) -> DataFrame:
+    """Per calendar year, the errors of models fitted only on what was known before it, beside the last close.
+
+    A row trains the model of a year when the bar that its target comes from lies before that year.  The years
+    are few, so each is one fit; the predictions of every test row are written, and the errors come from them.
+    """
+    out = fresh_dir(spark, "backtest")
+    dated = features.with_target_year(bar_plans.with_indicators(spark, data_dir))
+    stored = spark.read.parquet(tables.write_parquet(dated, f"{out}/supervised"))
+    first_known = stored.agg(F.min("known_in")).first()[0]
+    years = sorted(r["year"] for r in stored.select("year").distinct().collect() if r["year"] > first_known)
+    linear, forest = models.prediction_column(models.LINEAR), models.prediction_column(models.FOREST)
+    schema = f"name string, date date, close double, target double, {linear} double, {forest} double, n_train long"
+    for year in years:
+        train = for_fitting(stored.where(F.col("known_in") < year).withColumn("is_test", F.lit(False)))
+        try:
+            fitted = models.fit_models(train, forest_trees=trees)
+            scored = fitted.score(stored.where(F.col("year") == year)).select(
+                "name", "date", "close", "target", linear, forest, F.lit(fitted.n_train).cast("long").alias("n_train")
+            )
+            tables.write_parquet(scored, f"{out}/predictions/fit-{year}")
+        finally:
+            train.unpersist()
+    if years:
+        predictions = spark.read.schema(schema).parquet(*[f"{out}/predictions/fit-{year}" for year in years])
+    else:
+        predictions = spark.createDataFrame([], schema)
+    errors = []
+    for label, prediction in (("last_close", "close"), (models.LINEAR, linear), (models.FOREST, forest)):
+        error = F.col("target") - F.col(prediction)
+        errors += [F.avg(F.abs(error)).alias(f"{label}_mae"), F.sqrt(F.avg(error * error)).alias(f"{label}_rmse")]
+    return predictions.groupBy(F.year("date").alias("year")).agg(
+        F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"), *errors
+    )
