@@ -1,10 +1,13 @@
-"""Passages that documents share, found by hashing every run of consecutive sentences.
-
-From each sentence on, a run takes sentences until it has ``RUN_WORDS`` words
-and at least two sentences (or is one sentence of that length).  Where a run
-ends depends on its own words alone, so a passage gives the same runs wherever
-it stands.  The first place of a run, by document id and position, stays;
-sentences that any later place covers are removed.
+"""Passages that documents share, found by hashing runs of consecutive sentences.
+
+A repeated passage is any run of whole sentences with at least ``RUN_WORDS``
+words that also stands earlier.  Two kinds of runs are hashed: the shortest of
+that many words that begins at each sentence, and the shortest that ends at
+each sentence.  Each sentence of a longer run lies in one of these that is
+inside the run, so they find what hashing every run would find.  Which runs a
+passage gives depends on its own words alone, wherever it stands.  The first
+place of a run, by document id and position, stays; sentences that any later
+place covers are removed.
 """
 
 from __future__ import annotations
@@ -30,17 +33,23 @@ def sentences(text: str | None) -> list[str]:
 
 
 def runs(text: str | None, words: int = RUN_WORDS) -> list[tuple[int, int, int]]:
-    """(hash, first sentence, sentence after the last) of every run; case and white space don't count."""
+    """(hash, first sentence, sentence after the last) of the shortest runs from and up to each sentence.
+
+    Case and white space don't count.  A run that is both is given once.
+    """
     parts = [utf8(s).lower().split() for s in sentences(text)]
     at = [i for i, part in enumerate(parts) if part]
     parts = [parts[i] for i in at]
     totals = np.cumsum([0, *map(len, parts)])
-    ends = np.searchsorted(totals, totals[:-1] + words)
+    count = len(parts)
+    ends = np.searchsorted(totals, totals[:-1] + words).tolist()
+    starts = (np.searchsorted(totals, totals[1:] - words, "right") - 1).tolist()
+    shortest = {(i, end) for i, end in enumerate(ends) if end <= count}
+    shortest.update((start, i + 1) for i, start in enumerate(starts) if start >= 0)
     joined = [b" ".join(p) for p in parts]
     return [
-        (xxhash.xxh3_64_intdigest(b" ".join(joined[i:end])) - 2**63, at[i], at[end - 1] + 1)
-        for i, end in enumerate(ends)
-        if end <= len(parts)
+        (xxhash.xxh3_64_intdigest(b" ".join(joined[start:end])) - 2**63, at[start], at[end - 1] + 1)
+        for start, end in sorted(shortest)
     ]
 
 
