@@ -1,10 +1,11 @@
-"""Exact duplicates by progressive refinement: length, then a hash of the beginning, then a hash of all.
+"""Exact duplicates by progressive refinement: length and a hash of the beginning, then a hash of all.
 
-Each step only looks at rows that still share their key with another row.
-Which keys are shared is kept as bucket numbers, of which there are at most
-``buckets``; that bound makes the list safe to broadcast, so no step moves a
-text between executors.  Two keys that fall into one bucket only let a row
-pass to the next step; the last step compares SHA-256 digests of whole texts.
+Only texts that share their length and beginning with another text are hashed
+whole.  These keys are counted in small rows, and the shared ones are joined
+back to the texts: Spark broadcasts them while they are few and shuffles both
+sides when they are many, so the step refines at any size.  Two keys that fall
+into one bucket only let a row pass to the last step, which compares SHA-256
+digests of whole texts.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from pyspark.sql import functions as F
 
 from barkit.llm.common import normalised, stored, table, without
 
-#: At most 2^20 numbers of 4 bytes are broadcast.
-BUCKETS = 1 << 20
+#: So many that two different keys practically never fall into one bucket.
+BUCKETS = 1 << 62
 PREFIX_CHARS = 256
 
 
-def _sharing(rows: DataFrame, key: list, buckets: int) -> DataFrame:
-    """The rows whose key may occur again."""
-    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+def sharing(rows: DataFrame, key: list, buckets: int = BUCKETS) -> DataFrame:
+    """The rows whose key occurs again."""
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
     shared = rows.groupBy(bucket.alias("_bucket")).count().where("count > 1").select("_bucket")
-    return rows.join(F.broadcast(shared), bucket == shared["_bucket"], "left_semi")
+    # Stored, its size is known when Spark chooses the join.
+    shared = stored(shared, "shared-keys")
+    return rows.join(shared, bucket == shared["_bucket"], "left_semi")
 
 
 def find_copies(
@@ -37,9 +40,7 @@ def find_copies(
     gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text"))
-    length, prefix = F.length("_text"), F.xxhash64(F.substring("_text", 1, PREFIX_CHARS))
-    rows = _sharing(rows, [length], buckets)
-    rows = _sharing(rows, [length, prefix], buckets)
+    rows = sharing(rows, [F.length("_text"), F.substring("_text", 1, PREFIX_CHARS)], buckets)
     hashed = stored(rows.select("_id", F.unhex(F.sha2("_text", 256)).alias("_hash")), "text-hashes")
     groups = hashed.groupBy("_hash").agg(
         F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
