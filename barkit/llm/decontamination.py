@@ -6,8 +6,10 @@ least m - q + 1 - k * q of its q-grams with it, and all of them lie on diagonals
 therefore counted in overlapping bands of diagonals.  Bands that reach the
 bound are verified by an alignment that is limited to the band.
 
-The benchmark is read in parts of at most ``PART_BYTES``, and each part is sent
-to all tasks, so it may be of any size.  Documents stay where they are.
+The benchmark is read in parts of about ``PART_BYTES``, and each part is sent to
+all tasks.  A task has one part after the other in memory, and the others wait
+on disk, so the benchmark may be larger than the memory.  Each part costs one
+more search of the documents, which stay where they are.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,6 +144,18 @@ def _parts(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Passage
         yield index(ids, texts)
 
 
+def loaded(sent: list[Broadcast]) -> Iterator[Passages]:
+    """Each part in turn.
+
+    A broadcast keeps its value once it was asked for.  Of several parts, each is
+    therefore read from the worker's copy on disk and given up after its use.
+    With encrypted storage there is no such copy, and all parts are in memory.
+    """
+    for part in sent:
+        path = getattr(part, "_path", None)
+        yield part.value if len(sent) == 1 or path is None else part.load_from_path(path)
+
+
 def passages_in(text: str, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Column:
     """Array of (item_id, edits) of the benchmark passages that the column ``text`` holds.
 
@@ -150,38 +165,29 @@ def passages_in(text: str, benchmark: DataFrame, id_col: str = "item_id", text_c
     """
     item_type = benchmark.schema[id_col].dataType.simpleString()
     found_type = f"array<struct<item_id:{item_type},edits:int>>"
-    spark = benchmark.sparkSession
-
-    def finder(part: Passages) -> Column:
-        sent = spark.sparkContext.broadcast(part)
-
-        @F.pandas_udf(found_type)
-        def find(column: pd.Series) -> pd.Series:
-            passages = sent.value
+    context = benchmark.sparkSession.sparkContext
+    sent = [context.broadcast(part) for part in _parts(benchmark, id_col, text_col)]
+    if not sent:
+        return F.array().cast(found_type)
+
+    @F.pandas_udf(found_type)
+    def find(column: pd.Series) -> pd.Series:
+        out = [[] for _ in column]
+        for passages in loaded(sent):
             flags = np.zeros(1 << FLAG_BITS, bool)
             flags[(passages.hashes >> np.uint64(64 - FLAG_BITS)).astype(np.int64)] = True
-            out, batch, size = [], [], 0
-
-            def finish() -> None:
-                found = search(batch, passages, flags) if batch else {}
-                out.extend(
-                    [{"item_id": passages.ids[i], "edits": n} for i, n in sorted(found.get(k, {}).items())]
-                    for k in range(len(batch))
-                )
-
-            for value in column:
+            batch, size = [], 0
+            for row, value in enumerate(column, 1):
                 batch.append(plain(value))
                 size += len(batch[-1])
-                if size >= BATCH_BYTES:
-                    finish()
+                if size >= BATCH_BYTES or row == len(column):
+                    for text, items in search(batch, passages, flags).items():
+                        found = [{"item_id": passages.ids[i], "edits": n} for i, n in sorted(items.items())]
+                        out[row - len(batch) + text].extend(found)
                     batch, size = [], 0
-            finish()
-            return pd.Series(out, dtype=object)
-
-        return find(text)
+        return pd.Series(out, dtype=object)
 
-    columns = [finder(part) for part in _parts(benchmark, id_col, text_col)]
-    return F.flatten(F.array(*columns)) if columns else F.array().cast(found_type)
+    return find(text)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
