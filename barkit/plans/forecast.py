@@ -6,8 +6,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barkit.operators import analytics, features, models
+from barkit.operators import analytics, features, incremental, models, reports, stored_forecast
+from barkit.operators import ticker_models as per_ticker
 from barkit.plans import bars as bar_plans
+from barkit.plans.tables import FIRST_LOAD_ENDS, feed, loads
 from barkit.schemas import ENRICHED_COLUMNS, FEATURE_COLUMNS
 from barkit.sources import tables
 from barkit.workspace import fresh_dir
@@ -117,8 +119,11 @@ def stored_supervised(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     The stored table cuts the lineage: refits and scoring read Parquet, and a
     lost executor recomputes from it, not from the feed.
     """
-    path = tables.write_parquet(split_supervised(spark, data_dir), f"{out_dir}/supervised")
-    return for_fitting(spark.read.parquet(path))
+    return _stored_for_fitting(split_supervised(spark, data_dir), out_dir)
+
+
+def _stored_for_fitting(rows: DataFrame, out_dir: str) -> DataFrame:
+    return for_fitting(rows.sparkSession.read.parquet(tables.write_parquet(rows, f"{out_dir}/supervised")))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +212,13 @@ def forecast(
     Returns the paths of what was written.
     """
     enriched_path = tables.write_parquet(bar_plans.enriched_rows(spark, data_dir), f"{out_dir}/enriched")
-    rows = stored_supervised(spark, data_dir, out_dir)
+    return {"enriched": enriched_path} | fit_and_score(spark.read.parquet(enriched_path), out_dir, trees)
+
+
+def fit_and_score(enriched: DataFrame, out_dir: str, trees: int = models.FOREST_TREES) -> dict[str, str]:
+    """The forecast from stored enriched rows on; returns the paths of what was written."""
+    spark = enriched.sparkSession
+    rows = _stored_for_fitting(features.with_split(features.supervised(enriched)), out_dir)
     fitted = models.fit_models(rows, forest_trees=trees)
     fitted.save(f"{out_dir}/models")
     scored = fitted.score(rows).select(
@@ -221,7 +232,6 @@ def forecast(
     metrics_path = tables.write_parquet(metrics, f"{out_dir}/model_metrics")
     rows.unpersist()
     return {
-        "enriched": enriched_path,
         "predictions": predictions_path,
         "metrics": metrics_path,
         "models": f"{out_dir}/models",
@@ -290,3 +300,49 @@ def forecast_backtest(spark: SparkSession, data_dir: str, trees: int = models.FO
     return predictions.groupBy(F.year("date").alias("year")).agg(
         F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"), *errors
     )
+
+
+def start_forecast(spark: SparkSession, messages: DataFrame, out_dir: str, trees: int = models.FOREST_TREES) -> None:
+    """Build the stored bars, enriched rows, models and predictions below ``out_dir`` from a first load of the feed."""
+    incremental.merge_load(spark, messages, f"{out_dir}/current_bars", f"{out_dir}/enriched")
+    enriched = incremental.read_indicator_table(spark, f"{out_dir}/enriched")
+    paths = fit_and_score(enriched, f"{out_dir}/fit", trees)
+    stored_forecast.start(spark, f"{out_dir}/predictions", spark.read.parquet(paths["predictions"]))
+
+
+def update_forecast(spark: SparkSession, messages: DataFrame, out_dir: str) -> DataFrame:
+    """Bring everything below ``out_dir`` up to date with a further load, scoring with the models that are there.
+
+    Returns the ticker report, which is written from the stored predictions.
+    """
+    changed = incremental.merge_load(spark, messages, f"{out_dir}/current_bars", f"{out_dir}/enriched")
+    fitted = models.load_models(f"{out_dir}/fit/models")
+    stored_forecast.refresh(spark, f"{out_dir}/enriched", f"{out_dir}/predictions", changed, fitted)
+    kpis = reports.ticker_kpis(stored_forecast.read(spark, f"{out_dir}/predictions"))
+    return spark.read.parquet(tables.write_parquet(kpis, fresh_dir(spark, "ticker-report")))
+
+
+def forecast_refresh(
+    spark: SparkSession, data_dir: str, cutoff: str = FIRST_LOAD_ENDS, trees: int = models.FOREST_TREES
+) -> DataFrame:
+    """The stored predictions after two loads of the feed, split at ``cutoff`` (UTC); only the first one fits models."""
+    out = fresh_dir(spark, "forecast-refresh")
+    first, second = loads(feed(spark, data_dir), cutoff)
+    start_forecast(spark, first, out, trees)
+    update_forecast(spark, second, out)
+    return stored_forecast.read(spark, f"{out}/predictions")
+
+
+def ticker_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of a linear model per ticker beside the shared one; the models and all predictions are written as tables."""
+    out = fresh_dir(spark, "ticker-models")
+    rows = stored_supervised(spark, data_dir, out)
+    try:
+        pooled = models.fit_models(rows, (models.LINEAR,))
+        own = spark.read.parquet(tables.write_parquet(per_ticker.fit_per_ticker(rows), f"{out}/models"))
+        scored = per_ticker.predict_per_ticker(pooled.score(rows), own)
+        scored = scored.select("name", "date", "target", "is_test", "own_pred", models.prediction_column(models.LINEAR))
+        predictions = spark.read.parquet(tables.write_parquet(scored, f"{out}/predictions"))
+    finally:
+        rows.unpersist()
+    return per_ticker.compare_per_ticker(predictions, "own_pred", models.prediction_column(models.LINEAR))

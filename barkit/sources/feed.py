@@ -24,25 +24,26 @@ _FEED_COLUMNS = [f.name for f in FEED.fields]
 _UTC_ZONES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Etc/UCT", "UCT", "Zulu"}
 
 
-def _received_at(df: DataFrame) -> F.Column:
-    kind = df.schema["received_at"].dataType.typeName()
+def utc_instant(df: DataFrame, column: str) -> F.Column:
+    """The column as an instant; a stored time without a zone is taken as UTC."""
+    kind = df.schema[column].dataType.typeName()
     if kind == "timestamp_ntz":
         zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
         if zone in _UTC_ZONES:
             # Reading the wall clock in a UTC session already gives the UTC instant.
-            return F.col("received_at").cast("timestamp")
+            return F.col(column).cast("timestamp")
         return F.expr(
-            "make_timestamp(year(received_at), month(received_at), day(received_at), "
-            "hour(received_at), minute(received_at), extract(SECOND FROM received_at), 'UTC')"
+            f"make_timestamp(year({column}), month({column}), day({column}), "
+            f"hour({column}), minute({column}), extract(SECOND FROM {column}), 'UTC')"
         )
-    return F.col("received_at").cast("timestamp")
+    return F.col(column).cast("timestamp")
 
 
 def typed_feed(raw: DataFrame) -> DataFrame:
     """Feed rows with the declared column types; received_at is taken as UTC."""
     return raw.select(
         *[
-            (_received_at(raw) if c == "received_at" else F.col(c).cast(FEED[c].dataType)).alias(c)
+            (utc_instant(raw, c) if c == "received_at" else F.col(c).cast(FEED[c].dataType)).alias(c)
             for c in _FEED_COLUMNS
         ]
     )

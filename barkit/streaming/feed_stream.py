@@ -35,7 +35,7 @@ def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FI
     return typed_feed(raw)
 
 
-def _start(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -54,7 +54,7 @@ def merge_feed_stream(
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         current_table.upsert(spark, table_path, batch)
 
-    return _start(feed_stream(spark, landing_dir, files_per_batch), upsert_batch, checkpoint_dir, available_now)
+    return start_batches(feed_stream(spark, landing_dir, files_per_batch), upsert_batch, checkpoint_dir, available_now)
 
 
 def indicator_stream(
@@ -80,4 +80,4 @@ def indicator_stream(
         incremental.refresh_indicators(spark, bars_path, indicators_path, changed, complete_only=False)
         batch.unpersist()
 
-    return _start(feed_stream(spark, landing_dir, files_per_batch), refresh_batch, checkpoint_dir, available_now)
+    return start_batches(feed_stream(spark, landing_dir, files_per_batch), refresh_batch, checkpoint_dir, available_now)
