@@ -1,7 +1,7 @@
 """Mixing sources to target weights.
 
 Each source has a weight and gives words up to its target, at most ``MAX_PASSES``
-times its size.  Its documents lie in a random order made of ``BLOCKS`` blocks;
+times its size.  Its documents lie in a random order made of blocks of bounded size;
 the mix takes them from the front, and once more from the front where the
 target exceeds the source.  Only the document at the end of a source's share
 is taken in part, so each source meets its target to the word.
@@ -24,7 +24,9 @@ from barkit.llm.common import stored, table, word_count
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_PASSES = 2
-BLOCKS = 256
+#: Blocks of a source, and more of them when one source could fill them with more documents than this.
+LEAST_BLOCKS = 256
+BLOCK_DOCUMENTS = 20_000
 #: 2^4 shards.
 LEVELS = 4
 SEED = 17
@@ -71,10 +73,11 @@ def mix(
     documents.  An empty table gives an empty result.
     """
     rows = stored(
-        docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-        .withColumn("_block", F.pmod(_random("_id"), F.lit(BLOCKS)).cast("int")),
+        docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
         "document-sizes",
     )
+    count = max(LEAST_BLOCKS, -(-rows.count() // BLOCK_DOCUMENTS))
+    rows = rows.withColumn("_block", F.pmod(_random("_id"), F.lit(count)).cast("int"))
     blocks = rows.groupBy("source", "_block").agg(F.sum("size").alias("_words"))
     targets = source_targets(blocks.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, share)
     earlier = Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -126,8 +129,9 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's size, its source's size and target, and the words that the mix takes of it."""
+    """Every document's size, its source's size and target, the words that the mix takes of it, and the shards they go to."""
     return mix(table(spark, data_dir, "documents")).groupBy("doc_id").agg(
         F.first("size").alias("size"), F.first("source_size").alias("source_size"),
         F.first("target").alias("target"), F.sum("taken").alias("taken"),
+        F.array_compact(F.array(*[F.max(F.when(F.col("pass") == i, F.col("shard"))) for i in range(MAX_PASSES)])).alias("shards"),
     )

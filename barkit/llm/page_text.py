@@ -40,12 +40,17 @@ TEXT = frozenset(["article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: A new one of these ends the last one.
 ENDED_BY_NEXT = frozenset("dd dt li option p tr".split())
-#: Words in a class, id or role that mark what isn't part of the text.
+#: Words in the names of a class, id or role that mark what isn't part of the text.
 MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies footer menu modal nav navbar navigation newsletter notice popup promo related search share sharing sidebar "
     "social sponsored subscribe".split()
 )
+#: Words that only say where a marked part stands: ``site-footer``, ``comments-area``.
+PLACES = frozenset(
+    "area block bottom box container content global group header inner left list main outer page panel right section site top "
+    "widget wrap wrapper".split()
+)
 _ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _LETTERS = re.compile("[a-z]+")
 #: Host and path of a URL, with or without a scheme.
@@ -53,7 +58,10 @@ _LOCATION = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)"
 
 
 def _marked(attributes: str) -> bool:
-    return any(not MARKS.isdisjoint(_LETTERS.findall("".join(m).lower())) for m in _ATTRIBUTES.findall(attributes))
+    """Whether a whole name marks the element: ``has-comments`` and ``ad-free-story`` say something else."""
+    names = (name for m in _ATTRIBUTES.findall(attributes) for name in "".join(m).lower().split())
+    words = (_LETTERS.findall(name) for name in names)
+    return any(not MARKS.isdisjoint(name) and MARKS.union(PLACES).issuperset(name) for name in words)
 
 
 def page_lines(html: str | None) -> tuple[list[str], list[int]]:

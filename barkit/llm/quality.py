@@ -118,8 +118,11 @@ def log_weight(text: str | None, shares: np.ndarray, telling: np.ndarray, ratios
     return float(chances[0] - top - np.log(np.exp(mixed - top).sum()))
 
 
-def weighed(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labelled: int) -> DataFrame:
-    """``docs`` with ``_weight``, the logarithm of the importance weight."""
+def weighed(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labelled: int) -> tuple[DataFrame, float]:
+    """``_id``, the row of ``docs`` as ``_doc``, and ``_weight``, the logarithm of its importance weight.
+
+    Also returns the target's share of the labelled documents.
+    """
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     fitted = fit_models(texts, labels.select(F.col(id_col).alias("_id"), "quality", "toxic"), max_labelled)
     models = docs.sparkSession.sparkContext.broadcast(fitted)
@@ -128,19 +131,20 @@ def weighed(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_
     def weigh(texts: pd.Series) -> pd.Series:
         return pd.Series([log_weight(text, *models.value) for text in texts], dtype=float)
 
-    return docs.withColumn("_weight", weigh(text_col)).withColumn("_share", F.lit(float(np.exp(fitted[0][0]))))
+    scored = docs.select(F.col(id_col).alias("_id"), F.struct("*").alias("_doc"), weigh(text_col).alias("_weight"))
+    return scored, float(np.exp(fitted[0][0]))
 
 
-def sampled(weights: DataFrame, id_col: str, seed: int = 11) -> DataFrame:
-    """``weights`` with ``kept``: whether Gumbel top-k draws the row.
+def sampled(weights: DataFrame, share: float, seed: int = 11) -> DataFrame:
+    """``weights`` (_id, _weight) with ``kept``: whether Gumbel top-k draws the row.
 
     The k-th largest key is read from a quantile sketch, so the sample's size is k
     within a hundred-thousandth of all rows.  The noise is a function of the id
     and the seed, so that reruns agree.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_id"), 11) + F.lit(0.5)) / F.lit(2.0**53)
     keyed = weights.withColumn("_key", F.col("_weight") - F.log(-F.log(uniform)))
-    n, k = keyed.agg(F.count(F.lit(1)), F.count_if(F.exp("_weight") * F.col("_share") > 0.5)).first()
+    n, k = keyed.agg(F.count(F.lit(1)), F.count_if(F.exp("_weight") * share > 0.5)).first()
     if not n:
         return keyed.withColumn("kept", F.lit(True))
     rejected = min(max(1 - k / n, 0.0), 1.0)
@@ -158,14 +162,14 @@ def choose_documents(
     are equal.  Of labels that repeat an id, each counts.  An empty table gives an
     empty result.
     """
-    scored = stored(weighed(docs, labels, id_col, text_col, max_labelled), "weighed-documents")
-    return sampled(scored, id_col).where("kept").select(*docs.columns)
+    scored, share = weighed(docs, labels, id_col, text_col, max_labelled)
+    return sampled(stored(scored, "weighed-documents"), share).where("kept").select("_doc.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the logarithm of its importance weight and whether the sample keeps it."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = weighed(docs, table(spark, data_dir, "labels"), "doc_id", "text", MAX_LABELLED).drop("text")
-    return sampled(stored(scored, "document-weights"), "doc_id").select(
-        "doc_id", F.col("_weight").alias("log_weight"), "kept"
+    scored, share = weighed(docs, table(spark, data_dir, "labels"), "doc_id", "text", MAX_LABELLED)
+    return sampled(stored(scored.drop("_doc"), "document-weights"), share).select(
+        F.col("_id").alias("doc_id"), F.col("_weight").alias("log_weight"), "kept"
     )
