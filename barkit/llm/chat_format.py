@@ -1,9 +1,9 @@
 """Conversations as training text, formatted relationally.
 
-A conversation's turns are collected as sorted structs.  Neighbouring turns of
-one role are merged under one header, and all pieces are joined to one text by
-Spark expressions.  ``loss`` lists the stretches that training should learn:
-the texts of the assistant.
+A conversation's turns are collected as sorted structs.  An aggregation over the
+array merges neighbouring turns of one role under one header, and all pieces are
+joined to one text, by Spark expressions alone.  ``loss`` is the mask of what training
+should learn, the texts of the assistant, as lengths of stretches to skip and to learn.
 
     <|user|>first text<|&|>second text<|assistant|>answer<|end|>
 
@@ -18,7 +18,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Signs and what stands for them; the ampersand comes first when writing and last when reading.
@@ -28,10 +28,11 @@ ROLE_ESCAPE = ("|", "&vert;")
 LEARNED_ROLE = "assistant"
 #: No role gives this header, as its ampersand would be written as a reference.
 SAME_ROLE, END = "<|&|>", "<|end|>"
+#: Turns that one aggregation merges; it copies its result with each turn, so that long conversations are cut.
+TURNS_AT_ONCE = 500
 
 
 def escaped(text: Column) -> Column:
-    text = F.coalesce(text, F.lit(""))
     for sign, reference in ESCAPES:
         text = F.replace(text, F.lit(sign), F.lit(reference))
     return text
@@ -43,29 +44,51 @@ def unescaped(text: str) -> str:
     return text
 
 
+def _merged(turns: Column) -> Column:
+    """The sorted turns as an array of (header, body, learned); a turn that goes on with the last role has a short header."""
+
+    def add(done: Column, turn: Column) -> Column:
+        named = F.concat(F.lit("<|"), F.replace(escaped(turn["role"]), *map(F.lit, ROLE_ESCAPE)), F.lit("|>"))
+        piece = F.struct(
+            F.when(turn["role"] == done["role"], F.lit(SAME_ROLE)).otherwise(named).alias("header"),
+            escaped(turn["text"]).alias("body"), (turn["role"] == LEARNED_ROLE).alias("learned"),
+        )
+        return F.struct(turn["role"].alias("role"), F.array_append(done["pieces"], piece).alias("pieces"))
+
+    def part(start: Column) -> Column:
+        none = F.array().cast("array<struct<header:string,body:string,learned:boolean>>")
+        before = F.struct(F.get(turns, start - 1)["role"].alias("role"), none.alias("pieces"))
+        return F.aggregate(F.slice(turns, start + 1, F.lit(TURNS_AT_ONCE)), before, add, lambda done: done["pieces"])
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(turns) - 1, F.lit(TURNS_AT_ONCE)), part))
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``formatted`` and ``loss`` (start and end in code points) per conversation.
+    """``conv_id``, ``formatted`` and ``loss`` (lengths in code points to ``skip`` and to ``learn``) per conversation.
 
     ``turns`` has columns conv_id, turn, role and text.  Rows are taken by turn,
     null first; rows with the same turn follow by role and text, and repeated rows
     all count.  Null texts and roles count as empty.  An empty table gives an empty
     result.  A conversation is one text in the result, so it must fit into a task.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    goes_on = F.coalesce(F.lag("role").over(order) == F.col("role"), F.lit(False))
-    role = F.replace(escaped(F.col("role")), *map(F.lit, ROLE_ESCAPE))
-    header = F.when(goes_on, SAME_ROLE).otherwise(F.concat(F.lit("<|"), role, F.lit("|>")))
-    rows = rows.select("conv_id", "role", F.row_number().over(order).alias("place"), header.alias("header"), escaped(F.col("text")).alias("body"))
-    so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("end", F.sum(F.length("header") + F.length("body")).over(so_far))
-    learned = F.when(F.col("role") == LEARNED_ROLE, F.struct((F.col("end") - F.length("body")).alias("start"), "end"))
-    collected = rows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "header", "body"))).alias("turns"),
-        F.sort_array(F.collect_list(learned)).alias("loss"),
-    )
-    pieces = F.transform("turns", lambda t: F.concat(t["header"], t["body"]))
-    return collected.select("conv_id", F.concat(F.array_join(pieces, ""), F.lit(END)).alias("formatted"), "loss")
+    filled = [F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]
+    collected = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", *filled))).alias("turns"))
+    pieces = collected.select("conv_id", _merged(F.col("turns")).alias("pieces"))
+    mask = F.transform("pieces", lambda p: F.struct(
+        (F.length(p["header"]) + F.when(p["learned"], 0).otherwise(F.length(p["body"]))).alias("skip"),
+        F.when(p["learned"], F.length(p["body"])).otherwise(0).alias("learn"),
+    ))
+    text = F.array_join(F.transform("pieces", lambda p: F.concat(p["header"], p["body"])), "")
+    return pieces.select("conv_id", F.concat(text, F.lit(END)).alias("formatted"), mask.alias("loss"))
+
+
+def learned_text(formatted: str, loss: list) -> str:
+    """All text under the loss mask, unescaped."""
+    out, at = [], 0
+    for part in loss:
+        at += part["skip"] + part["learn"]
+        out.append(unescaped(formatted[at - part["learn"] : at]))
+    return "".join(out)
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
@@ -92,7 +115,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
             for key, formatted, loss in zip(frame["conv_id"], frame["formatted"], frame["loss"], strict=True):
                 found = read_turns(formatted)
                 listed = "".join(f"{role}\n{text}\n" for role, text in found)
-                learned = "".join(unescaped(formatted[part["start"] : part["end"]]) for part in loss)
+                learned = learned_text(formatted, loss)
                 digests = [hashlib.sha256(x.encode("utf-8", "surrogatepass")).hexdigest() for x in (listed, learned)]
                 out.append((key, len(found), digests[0], len(learned), digests[1], len(formatted)))
             yield pd.DataFrame(out, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])

@@ -24,6 +24,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     # Added to the base kinds: international bank account numbers, in groups or in one piece.
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    # Keys, tokens and passwords: long runs of letters and digits, which only their context tells from other codes.
+    "secret": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+",
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: What a text must contain for the pattern to be tried at all.
@@ -35,10 +37,13 @@ CONTEXT = {
     "card": "card|visa|credit|payment|karte|tarjeta|carte",
     "phone": "phone|call|tel|fax|mobile",
     "iban": "iban|account|bank|konto|cuenta|compte",
+    "secret": "token|secret|passw|api.?key|credential|bearer",
 }
 CONTEXT_CHARS = 40
-#: A confirmed span has CONFIRMED, plus NEARBY with a context word; a score below ACCEPTED drops spans of added kinds.
-CONFIRMED, NEARBY, ACCEPTED = 0.6, 0.3, 0.5
+#: Kinds that no checksum or number of digits confirms.
+UNCONFIRMED = ("secret",)
+#: Scores of a confirmed and of another span; NEARBY is added for a context word.  Added kinds need ACCEPTED.
+CONFIRMED, POSSIBLE, NEARBY, ACCEPTED = 0.6, 0.3, 0.3, 0.5
 
 
 def _digits(match: Column) -> Column:
@@ -78,6 +83,8 @@ def _valid(kind: str, match: Column) -> Column:
         return F.length(_digits(match)).between(9, 15)
     if kind == "iban":
         return mod_97(match)
+    if kind == "secret":
+        return match.rlike("[0-9]") & match.rlike("[A-Za-z]")
     return F.lit(True)
 
 
@@ -111,10 +118,12 @@ def _confirmed(kind: str, text: Column) -> Column:
             F.lit(list(PATTERNS).index(kind)).alias("order"),
             F.lit(kind).alias("kind"),
             (x["start"] + F.length(x["match"])).alias("end"),
-            (F.lit(CONFIRMED) + F.when(around.rlike(CONTEXT[kind]), NEARBY).otherwise(0.0)).alias("score"),
+            (F.lit(POSSIBLE if kind in UNCONFIRMED else CONFIRMED) + F.when(around.rlike(CONTEXT[kind]), NEARBY).otherwise(0.0)).alias("score"),
         )
 
     possible = F.contains(text, F.lit(NEEDED[kind])) if kind in NEEDED else text.rlike("[0-9]")
+    if kind in UNCONFIRMED:
+        possible = possible & F.lower(text).rlike(CONTEXT[kind])
     return F.when(possible, F.transform(F.filter(_proposed(kind, text), lambda x: _valid(kind, x["match"])), scored))
 
 
@@ -123,7 +132,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Spans are sorted by start, then kind; they count code points and leave out
     the end.  Spans of different kinds may overlap.  Null counts as the empty
-    text, which has no spans.  Repeated rows give repeated results.
+    text, which has no spans.  Repeated rows give repeated results, and an empty
+    table an empty one.  Accounts need a valid checksum, secrets a word nearby that
+    says what they are.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     every = F.flatten(F.array_compact(F.array(*[_confirmed(kind, text) for kind in PATTERNS])))
@@ -136,10 +147,13 @@ def _listed(spans: Column) -> Column:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's number of spans of each base kind, a digest of them, and all spans."""
+    """Every document's number of spans of each base kind, a digest of them, and all spans with their scores."""
     found = find_personal_data(table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [F.size(F.array_remove(kinds, k)) for k in BASE_KINDS]
     counts = [(F.size("spans") - rest).cast("long").alias(f"n_{k}") for k, rest in zip(BASE_KINDS, counts, strict=True)]
-    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return found.select(
+        "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
+        F.col("spans.score").alias("scores"),
+    )
