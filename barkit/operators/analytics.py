@@ -191,3 +191,27 @@ def feed_quality(feed: DataFrame) -> DataFrame:
         (F.col("n_messages") - F.col("n_distinct")).alias("n_copies"),
         "n_bars", "n_corrections", "n_late", "n_unnamed",
     )
+
+
+def daily_quality(feed: DataFrame) -> DataFrame:
+    """``feed_quality`` with a sketch of the day's tickers per venue, which merges to counts of longer periods."""
+    tickers = feed.groupBy("exchange", "date").agg(F.hll_sketch_agg("name").alias("tickers"))
+    return feed_quality(feed).join(tickers, ["exchange", "date"])
+
+
+def quality_totals(daily: DataFrame) -> DataFrame:
+    """Feed quality per venue and day, venue and month, venue, and overall, from the days alone.
+
+    Messages belong to one day each and add up; a ticker trades on many days, so
+    tickers are counted from merged sketches, within about 2 %.
+    """
+    days = daily.withColumn("month", F.trunc("date", "month"))
+    exchange, month, date = (F.col(c) for c in ("exchange", "month", "date"))
+    sets = [[exchange, month, date], [exchange, month], [exchange], []]
+    counts = ["n_messages", "n_copies", "n_bars", "n_corrections", "n_late", "n_unnamed"]
+    level = F.when(F.grouping("exchange") == 1, "all").when(F.grouping("month") == 1, "venue")
+    return days.groupingSets(sets, exchange, month, date).agg(
+        level.when(F.grouping("date") == 1, "month").otherwise("day").alias("level"),
+        *[F.sum(c).alias(c) for c in counts],
+        F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("n_tickers"),
+    ).select("level", "exchange", "month", "date", *counts, "n_tickers")

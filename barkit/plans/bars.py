@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barkit.operators import analytics, features, indicators
+from barkit.operators import analytics, features, indicators, smoothing
 from barkit.plans.tables import feed
 from barkit.schemas import BAR_COLUMNS, BARS, CURRENT_BAR_COLUMNS, ENRICHED_COLUMNS
 from barkit.sources import feed as feed_source
@@ -183,6 +183,22 @@ SELECT exchange, date, CAST(sum(messages) AS BIGINT) AS n_messages, CAST(sum(ver
        CAST(coalesce(sum(versions) FILTER (WHERE name IS NULL), 0) AS BIGINT) AS n_unnamed
 FROM per_bar GROUP BY exchange, date"""
 
+QUALITY_TOTALS_SQL = """
+WITH days AS (SELECT *, CAST(date_trunc('month', date) AS DATE) AS month FROM (""" + FEED_QUALITY_SQL + """)),
+tickers AS (SELECT DISTINCT exchange, date, name, CAST(date_trunc('month', date) AS DATE) AS month FROM bar_feed),
+counted AS (
+  SELECT exchange, month, date, count(DISTINCT name) AS n_tickers FROM tickers
+  GROUP BY GROUPING SETS ((exchange, month, date), (exchange, month), (exchange), ())),
+totals AS (
+  SELECT CASE WHEN grouping(exchange) = 1 THEN 'all' WHEN grouping(month) = 1 THEN 'venue'
+              WHEN grouping(date) = 1 THEN 'month' ELSE 'day' END AS level, exchange, month, date,
+         CAST(sum(n_messages) AS BIGINT) AS n_messages, CAST(sum(n_copies) AS BIGINT) AS n_copies,
+         CAST(sum(n_bars) AS BIGINT) AS n_bars, CAST(sum(n_corrections) AS BIGINT) AS n_corrections,
+         CAST(sum(n_late) AS BIGINT) AS n_late, CAST(sum(n_unnamed) AS BIGINT) AS n_unnamed
+  FROM days GROUP BY GROUPING SETS ((exchange, month, date), (exchange, month), (exchange), ()))
+SELECT t.*, c.n_tickers FROM totals AS t JOIN counted AS c
+ON t.exchange IS NOT DISTINCT FROM c.exchange AND t.month IS NOT DISTINCT FROM c.month AND t.date IS NOT DISTINCT FROM c.date"""
+
 # ---------------------------------------------------------------- queries
 
 
@@ -331,3 +347,14 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per venue and trading day: how much of the feed was copies, corrections, late or unnamed."""
     return analytics.feed_quality(feed(spark, data_dir))
+
+
+def quality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed quality per day, month, venue and overall, from a stored table of days."""
+    daily = tables.write_parquet(analytics.daily_quality(feed(spark, data_dir)), fresh_dir(spark, "daily-quality"))
+    return analytics.quality_totals(spark.read.parquet(daily))
+
+
+def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current bar's exponential average and Wilder's RSI."""
+    return smoothing.smoothed_indicators(closes(spark, data_dir))

@@ -7,8 +7,8 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from barkit.operators import as_known, performance, similarity, ticker_models
-from barkit.plans import forecast, history, reports
+from barkit.operators import as_known, performance, similarity, smoothing, ticker_models
+from barkit.plans import bars, forecast, history, reports
 from barkit.plans import performance as plans
 from barkit.schemas import FEED
 from compare import assert_same_rows
@@ -20,6 +20,7 @@ CASES = [
     (plans.similar_tickers, plans.SIMILAR_TICKERS_SQL, ["name", "rank"]),
     (history.bars_as_known, history.BARS_AS_KNOWN_SQL, ["entry_id"]),
     (history.consolidated_bars, history.CONSOLIDATED_BARS_SQL, ["name", "date"]),
+    (bars.quality_totals, bars.QUALITY_TOTALS_SQL, ["level", "exchange", "month", "date"]),
     (reports.watchlist_returns, reports.WATCHLIST_RETURNS_SQL, ["watchlist_id"]),
 ]
 
@@ -31,6 +32,31 @@ def test_matches_reference_sql(spark, folder, query, sql, keys):
     assert assert_same_rows(query(spark, data_dir), duck_views(data_dir), sql, keys, rel=1e-9, abs_=1e-11) > 0
 
 
+def test_smoothed_indicators_follow_their_recurrence(spark, odd_dir):
+    series: dict = {}
+    for r in bars.closes(spark, odd_dir).collect():
+        series.setdefault(r["name"], {})[r["date"]] = r["close"]
+    series = {name: series[name] for name in sorted(series)[:12]}
+    expected = {}
+    for name, closes in series.items():
+        last = ema = gain = loss = None
+        for day, close in sorted(closes.items()):
+            if close is not None:
+                ema = close if ema is None else ema + (close - ema) * 2 / 21
+                if last is not None:
+                    up, down = max(close - last, 0), max(last - close, 0)
+                    gain, loss = (up, down) if gain is None else (gain + (up - gain) / 14, loss + (down - loss) / 14)
+                last = close
+            rsi = None if gain is None else 100 - 100 / (1 + gain / (loss + 1e-10))
+            expected[name, day] = (close, ema, rsi)
+    rows = [(name, day, close) for name, closes in series.items() for day, close in closes.items()]
+    got = smoothing.smoothed_indicators(spark.createDataFrame(rows, "name string, date date, close double")).collect()
+    assert len(got) == len(expected) > 1000
+    for r in got:
+        for value, other in zip((r["close"], r["ema"], r["rsi"]), expected[r["name"], r["date"]], strict=True):
+            assert value == (other if other is None else pytest.approx(other, rel=1e-9, abs=1e-6))
+
+
 def _day(i: int) -> dt.date:
     return dt.date(2020, 1, 1) + dt.timedelta(days=i)
 
