@@ -10,8 +10,12 @@
 4. Within a cluster, signatures are compared by counting equal bits, corrected
    for values that agree by chance.  Whoever may reach the threshold is
    compared on the full shingle sets.  A document that is already linked to a
-   component is not compared with the rest of it.  Large clusters are split
-   into blocks, and each pair of blocks is a task of its own.
+   component is not compared with the rest of it.
+5. A large cluster is split into blocks, and each block is compared within
+   itself.  Some documents of each component found there are compared across the
+   blocks, which joins most of them to one component.  Only documents outside of it
+   are then compared with all the others, so a large group of copies costs as
+   much as it has documents, and not pairs.
 
 A pair at the threshold of 0.85 shares no band with a probability of 3e-7.
 """
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barkit.llm.common import stored, table, utf8, without
@@ -34,6 +38,8 @@ BANDS, BAND_ROWS, KEPT_BITS = 32, 6, 2
 MINIMA = BANDS * BAND_ROWS
 #: Shingles in one block of a cluster: two blocks of 8-byte hashes take 8 MB.
 BLOCK_SHINGLES = 500_000
+#: Documents of a component and block that stand for it when blocks are joined.
+SAMPLES = 16
 #: Standard deviations that an estimate may lie below the threshold before a pair is given up.
 DEVIATIONS = 5.0
 
@@ -152,6 +158,42 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], bits: np.ndarray, perc
     return links
 
 
+def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the component that the links found so far give them."""
+    found = components(links).withColumnRenamed("component", "_found")
+    return members.join(found, F.col("_id") == F.col("node"), "left").withColumn("component", F.coalesce("_found", "_id")).drop("node", "_found")
+
+
+def _samples(large: DataFrame, links: DataFrame) -> DataFrame:
+    """SAMPLES documents of each component with at least as many, in pairs of blocks that together hold all pairs."""
+    placed = Window.partitionBy("cluster", "component", "block").orderBy(F.xxhash64("_id"), "_id")
+    labelled = _labelled(large, links).withColumn("place", F.row_number().over(placed))
+    chosen = labelled.where(F.col("place") <= SAMPLES)
+    sizes = chosen.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= SAMPLES)
+    chosen = chosen.join(sizes.drop("size"), ["cluster", "component"])
+    blocks = chosen.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("parts"))
+    chosen = chosen.join(blocks, "cluster").withColumn("part", F.pmod(F.xxhash64("_id", F.lit(1)), F.col("parts")).cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: (j != F.col("part")) | (F.col("parts") == 1))
+    return chosen.withColumn("other", F.explode(others)).select(
+        "_id", "bits", "cluster", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    )
+
+
+def _rest_with_all(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups in which each document outside its cluster's largest component meets every other document of the cluster."""
+    labelled = stored(_labelled(large, links), "labelled-clusters")
+    sizes = labelled.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("size", "component"))["component"].alias("largest"))
+    rest = labelled.join(largest, "cluster").where(F.col("component") != F.col("largest"))
+    parts = rest.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("parts"))
+    parts = stored(parts, "cluster-parts")
+    part = F.pmod(F.xxhash64("_id", F.lit(2)), F.col("parts")).cast("int")
+    columns = ["_id", "bits", "cluster", "block", "part"]
+    seeking = rest.join(parts, "cluster").withColumn("part", part).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    present = labelled.join(parts, "cluster").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return seeking.select(*columns).unionAll(present.select(*columns))
+
+
 def near_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80
 ) -> DataFrame:
@@ -161,7 +203,8 @@ def near_components(
     their shingle sets is at least ``percent`` times the size of the union.
     ``component_id`` is the smallest id that links lead to, the document's own
     included.  Texts without words (null, empty, white space) are linked with
-    nothing.  Rows with a repeated id count as one document per distinct text.
+    nothing.  Rows that repeat an id are one document, linked as any of their texts
+    is.  An empty table gives an empty result, and other columns don't matter.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
     sketches = stored(
@@ -185,23 +228,30 @@ def near_components(
     sizes = members.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
-    members = members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("_id"), F.col("blocks")).cast("int"))
-    with_sets = rows.join(members, "_id").select("_id", "_text", "cluster", "bits", "blocks", "block").mapInPandas(
-        _sets, "_id long, cluster long, bits binary, blocks int, block int, shingles array<long>"
-    )
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: (j != F.col("block")) | (F.col("blocks") == 1))
-    paired = with_sets.withColumn("other", F.explode(others)).select(
-        "_id", "bits", "shingles", "cluster",
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+    members = stored(
+        members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("_id"), F.col("blocks")).cast("int")), "clusters"
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("_id").sort_values("_id")
+        group = group.sort_values("_id")
         bits = np.stack([np.frombuffer(b, np.uint8) for b in group["bits"]])
         sets = [np.asarray(s, np.int64) for s in group["shingles"]]
         return pd.DataFrame(links_within(group["_id"].to_numpy(), sets, bits, percent), columns=["a", "b"]).astype("int64")
 
-    links = paired.groupBy("cluster", "low", "high").applyInPandas(compare, "a long, b long")
+    def compared(chosen: DataFrame, *keys: str) -> DataFrame:
+        """Links between the documents (``_id``, ``bits``) of each group; a document may be in several groups."""
+        chosen = chosen.groupBy("_id", "bits").agg(F.collect_set(F.concat_ws("/", *keys)).alias("groups"))
+        sets = rows.join(chosen, "_id").select("_id", "_text", "bits", "groups").mapInPandas(
+            _sets, "_id long, bits binary, groups array<string>, shingles array<long>"
+        )
+        grouped = sets.select("_id", "bits", "shingles", F.explode("groups").alias("group")).groupBy("group")
+        return stored(grouped.applyInPandas(compare, "a long, b long"), "similar-documents")
+
+    links = compared(members, "cluster", "block")
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        links = links.unionAll(compared(_samples(large, links), "cluster", "low", "high"))
+        links = links.unionAll(compared(_rest_with_all(large, links), "cluster", "block", "part"))
     found = components(links)
     labelled = stored(
         classes.join(found, F.col("_id") == F.col("node"), "left")
