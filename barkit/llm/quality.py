@@ -1,20 +1,20 @@
 """Choosing documents that resemble a target, by importance resampling.
 
-Hashed n-grams of labelled documents give one generative model per label
-group.  The target model is that of good, clean text; raw text is modelled as
-the mixture of all groups, each with its share.  A document's weight is the
-ratio of the two.  With Gumbel noise added to the logarithms, the k largest
-are a sample drawn in proportion to the weights.  k is the number of documents
-that are more likely target text than not.
+Two generative models of hashed n-grams are compared: one of good, clean text,
+fitted on labelled documents, and one of raw text, fitted on all documents.  A
+document's weight is the ratio of the two.  With Gumbel noise added to the
+logarithms, the k largest are a sample drawn in proportion to the weights.  k is
+the sum of the weights, each at most 1: the number of documents that would be
+kept if each stayed with a chance of its weight.
 
 The n-grams are words, and pairs of word shapes (letters, digits and signs
 without their number; ``=`` for a repeated word), which show text that is not
-prose.  Only n-grams that the target clearly avoids and another group clearly
-prefers count; all others are as likely in each model, so that topics and
-copied passages don't decide.
+prose.  Only n-grams that the target clearly avoids and another group of labels
+clearly prefers count; all others are taken as equally likely in both models, so
+that topics and copied passages don't decide.
 
-The models are fitted on at most ``MAX_LABELLED`` labelled documents (those
-with the smallest hashes of their ids); weights, k and the sample cover all
+At most ``MAX_LABELLED`` labelled documents are used (those with the smallest
+hashes of their ids); the raw model, weights, k and the sample cover all
 documents.
 """
 
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barkit.llm.common import stored, table, utf8
@@ -39,6 +39,8 @@ GROUPS = ((1, 0), (0, 0), (1, 1), (0, 1))
 PREFERRED, AVOIDED, RATIO = 4.0, 2.0, 8.0
 #: Share of the labelled documents that an n-gram must stand in; rarer ones follow topics and copied passages.
 LEAST_SHARE = 0.003
+#: Share of the raw model that is mixed into the target's, so that no single n-gram decides alone.
+SMOOTHING = 0.01
 
 _SHAPES = bytes(
     ord("A") if chr(i) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else ord("a") if i > 127 or chr(i).islower()
@@ -62,10 +64,10 @@ def features(text: str | None) -> np.ndarray:
     return np.unique(np.concatenate([hashes % half, half + (pairs >> np.uint64(20)) % half])).astype(np.int64)
 
 
-def fit_models(
+def telling_n_grams(
     texts: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log shares of the groups, the n-grams that count, and their log ratio to pooled text in each group.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that count, in order, and each one's share of all n-grams of the target.
 
     ``texts`` has columns _id and _text, ``labels`` has _id, quality and toxic; rows
     with a null label are left out.  At most ``max_labelled`` labels are used, so they
@@ -93,8 +95,7 @@ def fit_models(
         rows.select("_text", "group").mapInPandas(count, schema).groupBy("feature").agg(*[F.sum(n).alias(n) for n in names]),
         "n-gram-counts",
     )
-    documents = counts.where(F.col("feature") == FEATURES).select(*names).first()
-    documents = np.array(documents or [0] * len(GROUPS), float)
+    documents = sum(counts.where(F.col("feature") == FEATURES).select(*names).first() or [0])
     counts = counts.where(F.col("feature") < FEATURES)
     sizes = np.array([n or 0 for n in counts.agg(*[F.sum(n) for n in names]).first()], float)
     total = sum((F.col(n) for n in names[1:]), F.col(names[0]))
@@ -102,40 +103,46 @@ def fit_models(
     above = [(F.col(n) - e) / F.sqrt(e + 1) for n, e in zip(names, expected, strict=True)]
     telling = counts.where(
         (F.greatest(*above[1:]) > PREFERRED) & (above[0] < -AVOIDED) & (F.col(names[0]) * RATIO <= expected[0])
-        & (total >= float(LEAST_SHARE * documents.sum()))
+        & (total >= float(LEAST_SHARE * documents))
     )
-    ratios = telling.select("feature", *[F.log((F.col(n) + 1) / (e + 1)).alias(n) for n, e in zip(names, expected, strict=True)])
-    found = ratios.orderBy("feature").toPandas()  # at most FEATURES rows, as a rule some thousand
-    shares = np.log((documents + 0.01) / (documents + 0.01).sum())
-    return shares, found["feature"].to_numpy(np.int64), found[names].to_numpy(float)
+    found = telling.select("feature", names[0]).orderBy("feature").toPandas()  # at most FEATURES rows, as a rule some hundred
+    return found["feature"].to_numpy(np.int64), found[names[0]].to_numpy(float) / max(sizes[0], 1)
 
 
-def log_weight(text: str | None, shares: np.ndarray, telling: np.ndarray, ratios: np.ndarray) -> float:
-    """Logarithm of the target's probability of the text over that of raw text."""
-    chances = ratios[np.isin(telling, features(text), assume_unique=True)].sum(axis=0)
-    mixed = chances + shares
-    top = mixed.max()
-    return float(chances[0] - top - np.log(np.exp(mixed - top).sum()))
-
-
-def weighed(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labelled: int) -> tuple[DataFrame, float]:
-    """``_id``, the row of ``docs`` as ``_doc``, and ``_weight``, the logarithm of its importance weight.
-
-    Also returns the target's share of the labelled documents.
-    """
+def weighed(
+    docs: DataFrame, labels: DataFrame, carried: Column, id_col: str = "doc_id", text_col: str = "text",
+    max_labelled: int = MAX_LABELLED,
+) -> DataFrame:
+    """For each row of ``docs``: ``_id``, the struct ``carried`` as ``_doc``, and ``_weight``, the log importance weight."""
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    fitted = fit_models(texts, labels.select(F.col(id_col).alias("_id"), "quality", "toxic"), max_labelled)
-    models = docs.sparkSession.sparkContext.broadcast(fitted)
+    telling, target = telling_n_grams(texts, labels.select(F.col(id_col).alias("_id"), "quality", "toxic"), max_labelled)
+    context = docs.sparkSession.sparkContext
+    sent = context.broadcast(telling)
+
+    @F.pandas_udf("struct<found:array<int>,size:long>")
+    def n_grams(texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for text in texts:
+            present = features(text)
+            out.append((np.flatnonzero(np.isin(sent.value, present, assume_unique=True)), len(present)))
+        return pd.DataFrame(out, columns=["found", "size"])
+
+    held = docs.select(F.col(id_col).alias("_id"), carried.alias("_doc"), n_grams(text_col).alias("_n_grams"))
+    held = stored(held, "telling-n-grams")
+    size = held.agg(F.sum("_n_grams.size")).first()[0] or 1
+    seen = held.select(F.explode("_n_grams.found").alias("place")).groupBy("place").count().toPandas()  # as many as telling n-grams
+    raw = np.ones(len(telling))  # an n-gram that no document holds is never asked for
+    raw[seen["place"].to_numpy(np.int64)] = seen["count"]
+    ratios = context.broadcast(np.log((1 - SMOOTHING) * target / (raw / size) + SMOOTHING))
 
     @F.pandas_udf("double")
-    def weigh(texts: pd.Series) -> pd.Series:
-        return pd.Series([log_weight(text, *models.value) for text in texts], dtype=float)
+    def weigh(found: pd.Series) -> pd.Series:
+        return pd.Series([ratios.value[places].sum() for places in found], dtype=float)
 
-    scored = docs.select(F.col(id_col).alias("_id"), F.struct("*").alias("_doc"), weigh(text_col).alias("_weight"))
-    return scored, float(np.exp(fitted[0][0]))
+    return held.select("_id", "_doc", weigh("_n_grams.found").alias("_weight"))
 
 
-def sampled(weights: DataFrame, share: float, seed: int = 11) -> DataFrame:
+def sampled(weights: DataFrame, seed: int = 11) -> DataFrame:
     """``weights`` (_id, _weight) with ``kept``: whether Gumbel top-k draws the row.
 
     The k-th largest key is read from a quantile sketch, so the sample's size is k
@@ -144,7 +151,7 @@ def sampled(weights: DataFrame, share: float, seed: int = 11) -> DataFrame:
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_id"), 11) + F.lit(0.5)) / F.lit(2.0**53)
     keyed = weights.withColumn("_key", F.col("_weight") - F.log(-F.log(uniform)))
-    n, k = keyed.agg(F.count(F.lit(1)), F.count_if(F.exp("_weight") * share > 0.5)).first()
+    n, k = keyed.agg(F.count(F.lit(1)), F.sum(F.least(F.exp("_weight"), F.lit(1.0)))).first()
     if not n:
         return keyed.withColumn("kept", F.lit(True))
     rejected = min(max(1 - k / n, 0.0), 1.0)
@@ -162,14 +169,11 @@ def choose_documents(
     are equal.  Of labels that repeat an id, each counts.  An empty table gives an
     empty result.
     """
-    scored, share = weighed(docs, labels, id_col, text_col, max_labelled)
-    return sampled(stored(scored, "weighed-documents"), share).where("kept").select("_doc.*")
+    return sampled(weighed(docs, labels, F.struct("*"), id_col, text_col, max_labelled)).where("kept").select("_doc.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the logarithm of its importance weight and whether the sample keeps it."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    scored, share = weighed(docs, table(spark, data_dir, "labels"), "doc_id", "text", MAX_LABELLED)
-    return sampled(stored(scored.drop("_doc"), "document-weights"), share).select(
-        F.col("_id").alias("doc_id"), F.col("_weight").alias("log_weight"), "kept"
-    )
+    scored = weighed(docs, table(spark, data_dir, "labels"), F.struct("doc_id"))
+    return sampled(scored).select("_doc.doc_id", F.col("_weight").alias("log_weight"), "kept")
