@@ -12,7 +12,8 @@ from barkit.operators import reports as report_tables
 from barkit.operators import storage as profiles
 from barkit.plans import bars, forecast, reports, storage
 from barkit.schemas import BARS, ENRICHED, PREDICTIONS
-from barkit.workspace import fresh_dir
+from barkit.sources import tables
+from barkit.workspace import fresh_dir, path_exists
 
 DAY = dt.date(2020, 1, 2)
 
@@ -109,3 +110,26 @@ def test_backtest_trains_only_on_what_was_known(spark, sf_small):
         test = rows[[d.year == year for d in rows["date"]]]
         assert r["n_test"] == len(test) and r["n_train"] == sum(d.year < year for d in rows["next"])
         assert r["last_close_mae"] == pytest.approx((test["target"] - test["close"]).abs().mean())
+
+
+def test_storage_profile_keeps_one_part_of_a_replica_at_a_time(spark, monkeypatch):
+    written, read = [], []
+    write, scan = profiles.write_format, profiles.read_format
+
+    def write_alone(df, path, fmt, codec):
+        assert not any(path_exists(spark, earlier) for earlier, *_ in written)
+        write(df, path, fmt, codec)
+        written.append((path, fmt, codec, df.count()))
+
+    def read_counted(session, path, fmt, schema):
+        df = scan(session, path, fmt, schema)
+        read.append(df.count())
+        return df
+
+    monkeypatch.setattr(profiles, "write_format", write_alone)
+    monkeypatch.setattr(profiles, "read_format", read_counted)
+    path = tables.write_parquet(spark.range(10), fresh_dir(spark, "small-base"))
+    got = profiles.profile_formats(spark, spark.read.parquet(path), [5], rows_at_once=20).collect()
+    assert [(r["scale"], r["rows"]) for r in got] == [("5x", 50)] * 4
+    assert [n for *_, n in written] == [20, 20, 10] * 2 * 4
+    assert sum(read) == 50 * 3 * 4
