@@ -10,7 +10,8 @@
 4. Within a cluster, signatures are compared by counting equal bits, corrected
    for values that agree by chance.  Whoever may reach the threshold is
    compared on the full shingle sets.  A document that is already linked to a
-   component is not compared with the rest of it.
+   component is not compared with the rest of it.  Only texts of cluster members
+   are moved for this; a bitmap of their ids leaves out nearly all others.
 5. A large cluster is split into blocks, and each block is compared within
    itself.  Some documents of each component found there are compared across the
    blocks, which joins most of them to one component.  Only documents outside of it
@@ -30,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barkit.llm.common import stored, table, utf8, without
+from barkit.llm.common import among, stored, table, utf8, without
 from barkit.llm.graph import components
 
 SHINGLE_WORDS = 5
@@ -231,6 +232,7 @@ def near_components(
     members = stored(
         members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("_id"), F.col("blocks")).cast("int")), "clusters"
     )
+    texts = stored(among(rows, members, "_id"), "cluster-texts")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("_id")
@@ -241,7 +243,7 @@ def near_components(
     def compared(chosen: DataFrame, *keys: str) -> DataFrame:
         """Links between the documents (``_id``, ``bits``) of each group; a document may be in several groups."""
         chosen = chosen.groupBy("_id", "bits").agg(F.collect_set(F.concat_ws("/", *keys)).alias("groups"))
-        sets = rows.join(chosen, "_id").select("_id", "_text", "bits", "groups").mapInPandas(
+        sets = texts.join(chosen, "_id").select("_id", "_text", "bits", "groups").mapInPandas(
             _sets, "_id long, bits binary, groups array<string>, shingles array<long>"
         )
         grouped = sets.select("_id", "bits", "shingles", F.explode("groups").alias("group")).groupBy("group")
