@@ -2,14 +2,16 @@
 
 Every ticker is compared with every other one, but no table of pairs is made.
 The tickers are dealt to blocks, and a task takes the returns of two blocks as
-two matrices with a column per day.  A few matrix products give the correlations
-of all their pairs, of which each ticker keeps its best; the best of all blocks win.
-Work grows with the square of the number of tickers, as the question does; memory
-per task doesn't grow.
+two matrices with a column per day.  A few matrix products, slice by slice, give the
+correlations of all their pairs, of which each ticker keeps its best; the best of all
+blocks win.  Work grows with the square of the number of tickers, as the question does;
+memory per task doesn't grow.  A block is sent to a task for each other block, so there
+are only as many blocks as tasks need to be busy, until a block has its full size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -22,8 +24,10 @@ from barkit.operators.indicators import series_window
 from barkit.sources.tables import write_parquet
 from barkit.workspace import fresh_dir
 
-#: Tickers in one block: two blocks over ten years of days take some 40 MB.
-BLOCK_TICKERS = 500
+#: Tickers in one block at most: the matrices of two blocks over ten years of days take some 120 MB.
+BLOCK_TICKERS = 3000
+#: Tickers whose matrix products are made at once.  Smaller blocks aren't worth a task.
+SLICE_TICKERS = 500
 LEAST_DAYS = 60
 #: Ranking compares correlations rounded to this many places, so that the order of sums doesn't decide ties.
 PLACES = 9
@@ -71,6 +75,20 @@ def rough_correlations(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.where(clear, (n * (x @ y.T) - sum_x * sum_y) / size, np.nan), n
 
 
+def sliced_correlations(gains: np.ndarray, own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``rough_correlations`` of some rows of ``gains`` with others, whose helper matrices never exceed a slice."""
+    starts = range(0, len(others), SLICE_TICKERS)
+    parts = [rough_correlations(gains[own], gains[others[at : at + SLICE_TICKERS]]) for at in starts]
+    rough, common = zip(*parts, strict=True)
+    return np.hstack(rough), np.hstack(common)
+
+
+def block_count(tickers: int, cores: int, block_tickers: int = BLOCK_TICKERS) -> int:
+    """Blocks whose pairs keep all cores busy, but none below a slice or above ``block_tickers``."""
+    busy = math.ceil(math.sqrt(2 * cores))
+    return max(-(-tickers // block_tickers), min(busy, -(-tickers // SLICE_TICKERS)), 1)
+
+
 def _best_matches(k: int, least_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def matches(group: pd.DataFrame) -> pd.DataFrame:
         """The k best partners that each ticker of two blocks has in the other block, or within a single block."""
@@ -81,10 +99,12 @@ def _best_matches(k: int, least_days: int) -> Callable[[pd.DataFrame], pd.DataFr
             gains[row, np.searchsorted(days, own)] = values
         low, high = (np.flatnonzero(group["block"] == group[side]) for side in ("low", "high"))
         names, out = group["name"].to_list(), []
-        for own, others in [(low, high)] if group["low"].iloc[0] == group["high"].iloc[0] else [(low, high), (high, low)]:
-            if not len(own) or not len(others):
+        sides = [(low, high)] if group["low"].iloc[0] == group["high"].iloc[0] else [(low, high), (high, low)]
+        slices = [(side[at : at + SLICE_TICKERS], others) for side, others in sides for at in range(0, len(side), SLICE_TICKERS)]
+        for own, others in slices:
+            if not len(others):
                 continue
-            rough, common = rough_correlations(gains[own], gains[others])
+            rough, common = sliced_correlations(gains, own, others)
             possible = (common >= least_days) & (own[:, None] != others)
             sure = np.where(possible & ~np.isnan(rough), rough, -np.inf)
             place = max(len(others) - k, 0)
@@ -113,7 +133,7 @@ def similar_tickers(bars: DataFrame, k: int = 5, least_days: int = LEAST_DAYS, b
         "name", F.transform("_series", lambda s: F.unix_date(s["date"])).alias("days"), F.col("_series.gain").alias("gains")
     )
     series = spark.read.parquet(write_parquet(series, fresh_dir(spark, "return-series")))
-    blocks = max(-(-series.count() // block_tickers), 1)
+    blocks = block_count(series.count(), spark.sparkContext.defaultParallelism, block_tickers)
     dealt = series.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     paired = dealt.withColumn("other", others).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from barkit.operators import as_known, performance, similarity, smoothing, ticker_models
@@ -119,6 +120,22 @@ def test_similar_tickers_in_blocks_equal_all_pairs(spark, block):
     assert sorted((r["name"], r["rank"], r["similar_name"], round(r["correlation"], 9), r["n_days"]) for r in got.collect()) == sorted(expected)
 
 
+def test_slices_of_large_ticker_blocks_find_the_same_partners(monkeypatch):
+    """Made-up returns of 23 tickers in two blocks."""
+    rng = np.random.default_rng(8)
+    rows = [(f"T{i:02}", np.arange(i % 5, 90), rng.standard_normal(90 - i % 5), i % 2, 0, 1) for i in range(23)]
+    group = pd.DataFrame(rows, columns=["name", "days", "gains", "block", "low", "high"])
+    whole = similarity._best_matches(5, 60)(group)
+    monkeypatch.setattr(similarity, "SLICE_TICKERS", 4)
+    assert len(whole) == 23 * 5
+    pd.testing.assert_frame_equal(similarity._best_matches(5, 60)(group), whole)
+
+
+def test_series_are_sent_to_few_ticker_blocks():
+    counts = [similarity.block_count(n, cores=12) for n in (0, 400, 1_200, 12_000, 72_000)]
+    assert counts == [1, 1, 3, 5, 24]
+
+
 def test_ticker_models_equal_separate_fits(spark, sf_small):
     rows = forecast.split_supervised(spark, sf_small).toPandas()
     pooled = {r["name"]: r["linear_regression_mae"] for r in reports.ticker_test_errors(spark, sf_small, _linear_only(spark, sf_small)).collect()}
