@@ -30,6 +30,18 @@ def _trailing(period: int, key: str, order: str):
     return series_window(key, order).rowsBetween(1 - period, Window.currentRow)
 
 
+def _trailing_total(value: Column, period: int, key: str, order: str) -> Column:
+    """Sum of a whole number over the row and its period - 1 predecessors; a null counts as 0.
+
+    It is the series' total up to the row less the total up to the frame, so each row is added
+    twice, not ``period`` times.  Whole numbers make the difference exact.
+    """
+    w = series_window(key, order)
+    so_far = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -period))
+    return F.coalesce(so_far, F.lit(0)) - F.coalesce(before, F.lit(0))
+
+
 def sma_column(
     price: str = "close",
     period: int = SMA_PERIOD,
@@ -38,11 +50,13 @@ def sma_column(
     price_scale: int | None = PRICE_SCALE,
 ) -> Column:
     """Mean of the non-null prices among the row and its period - 1 predecessors."""
-    frame = _trailing(period, key, order)
     if price_scale is None:
-        return F.avg(nan_to_null(price)).over(frame)
+        return F.avg(nan_to_null(price)).over(_trailing(period, key, order))
+    present = nan_to_null(price).isNotNull().cast("long")
     return units_mean(
-        F.sum(price_units(price, price_scale)).over(frame), F.count(nan_to_null(price)).over(frame), price_scale
+        _trailing_total(price_units(price, price_scale), period, key, order),
+        _trailing_total(present, period, key, order),
+        price_scale,
     )
 
 
@@ -102,7 +116,6 @@ def rsi(
     flat frame, just under 100 on a rising frame.
     """
     w = series_window(key, order)
-    frame = _trailing(period, key, order)
     if price_scale is None:
         step = nan_to_null(price) - F.lag(nan_to_null(price)).over(w)
     else:
@@ -111,12 +124,13 @@ def rsi(
     staged = df.withColumn("_step", step)
     up = F.when(F.col("_step") > 0, F.col("_step")).otherwise(F.lit(0))
     down = F.when(F.col("_step") < 0, -F.col("_step")).otherwise(F.lit(0))
-    n = F.count(F.lit(1)).over(frame)
     if price_scale is None:
+        frame = _trailing(period, key, order)
         avg_gain, avg_loss = F.avg(up).over(frame), F.avg(down).over(frame)
     else:
-        avg_gain = F.sum(up).over(frame) / n / F.lit(float(price_scale))
-        avg_loss = F.sum(down).over(frame) / n / F.lit(float(price_scale))
+        n = F.least(F.row_number().over(w), F.lit(period))
+        avg_gain = _trailing_total(up, period, key, order) / n / F.lit(float(price_scale))
+        avg_loss = _trailing_total(down, period, key, order) / n / F.lit(float(price_scale))
     return staged.withColumn(out, rsi_from_means(avg_gain, avg_loss)).drop("_step")
 
 

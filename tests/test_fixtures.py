@@ -103,6 +103,12 @@ def test_properties_period_one_bounds_and_prefix_stability(spark, all_series):
     assert all(full[k] == v for k, v in early.items())
 
 
+def test_work_per_row_does_not_depend_on_the_period(spark, all_series):
+    plan = indicators.with_indicators(all_series)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding$(), -20" in plan
+    assert "-19, currentrow$()" not in plan and "-13, currentrow$()" not in plan
+
+
 def test_null_rsi_zone_and_thresholds(spark):
     df = spark.createDataFrame([(29.9,), (30.0,), (70.0,), (70.1,), (None,)], "rsi double")
     zones = [r["zone"] for r in indicators.with_rsi_zone(df).collect()]
